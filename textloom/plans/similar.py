@@ -168,13 +168,12 @@ def similar_reviews_within_product_lsh(spark: SparkSession, data_dir: str) -> Da
 
 
 def similar_reviews_across_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of reviews on different products at cosine >= 0.75.
-
-    This search spans the whole corpus, where random-hyperplane bands would
-    admit a fixed share of all pairs as candidates; prefix filtering only
-    pairs reviews that share a rare term, and its result is exact."""
+    """Pairs of reviews on different products at cosine >= 0.75, found with
+    random-hyperplane bands.  Review vocabularies are small and shared, so
+    prefix filtering would admit a large share of all cross-product pairs;
+    bands admit only pairs that agree on 16 signature bits at once."""
     pairs = similarity_join(_review_weights(spark, data_dir), id="review_id", group="product_id",
-                            mode="across", threshold=THRESHOLD, method="exact")
+                            mode="across", threshold=THRESHOLD, method="lsh")
     products = load_reviews(spark, data_dir).select("review_id", "product_id")
     out = (pairs.join(products.select(F.col("review_id").alias("review_id_a"), F.col("product_id").alias("product_a")), "review_id_a")
            .join(products.select(F.col("review_id").alias("review_id_b"), F.col("product_id").alias("product_b")), "review_id_b"))
@@ -191,6 +190,7 @@ def similarity_clusters(weights: DataFrame, id: str, group: str) -> DataFrame:
     as all the pairs but without the quadratic set of copies.
     """
     rep_pairs, members = similarity_graph(weights, id=id, group=group, mode="within", threshold=THRESHOLD, method="exact")
+    rep_pairs = rep_pairs.checkpoint(eager=True)
     copy_edges = members.where((F.col("class_size") > 1) & (F.col("self_score") >= THRESHOLD)).select(
         F.col(id).alias("src"), F.col("rep").alias("dst"))
     linked_reps = rep_pairs.select(F.col("rep_a").alias("rep")).unionByName(rep_pairs.select(F.col("rep_b").alias("rep"))).distinct()
