@@ -312,3 +312,37 @@ TAGGED_CAMPAIGN_POSTS_SQL = (
     "WITH c AS (SELECT s.* FROM social_posts s WHERE handle IN (SELECT handle FROM accounts WHERE account_group = 'campaign')) "
     "SELECT row_number() OVER (ORDER BY handle, post_id, collected_at) - 1 AS id, handle AS candidate, post_id, text AS tweet, time FROM c"
 )
+
+
+# ---------------------------------------------------------------- end-to-end job
+
+def run_post_insights(spark: SparkSession, csv_path: str, out_dir: str) -> dict[str, str]:
+    """Post analysis from a CSV export: engagement per author, top posts, top
+    phrases, and similar posts within and across authors.
+
+    Reads the export with the declared schema (multi-line records, failing on
+    a bad record), keeps each post's latest row, persists it once, and writes
+    five tables under ``out_dir``.  Returns the written folders by name.
+    """
+    from pyspark import StorageLevel
+
+    from textloom.plans.ingest import read_csv_export
+    from textloom.plans.similar import post_pairs_table
+    from textloom.sources.tables import SOCIAL_POSTS
+
+    posts = latest_posts(read_csv_export(spark, csv_path, SOCIAL_POSTS)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {
+            "author_engagement": write_version(engagement(posts), out_dir, "author_engagement"),
+            "top_posts_per_author": write_version(top_posts(posts, 5), out_dir, "top_posts_per_author"),
+            "top_phrases_per_author": write_version(author_top_phrases(posts, 10), out_dir, "top_phrases_per_author"),
+            "similar_within_author": write_version(post_pairs_table(posts, "within"), out_dir, "similar_within_author"),
+            "similar_across_authors": write_version(post_pairs_table(posts, "across"), out_dir, "similar_across_authors"),
+        }
+    finally:
+        posts.unpersist()
+
+
+# Each post counted once by its first collected row, as the streaming job does.
+FIRST_ROW_TOP_PHRASES_PER_AUTHOR_SQL = TOP_PHRASES_PER_AUTHOR_SQL.replace(
+    "ORDER BY collected_at DESC) = 1", "ORDER BY collected_at) = 1", 1)

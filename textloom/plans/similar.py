@@ -91,8 +91,21 @@ def _post_pairs(posts: DataFrame, mode: str, method: str, per_author: bool = Tru
                            threshold=THRESHOLD, method=method)
 
 
+def post_pairs_table(posts: DataFrame, mode: str, method: str = "lsh") -> DataFrame:
+    """Similar pairs of one-row-per-post ``posts`` with their texts:
+    ``within`` one author (with times) or ``across`` authors."""
+    return _within_table(posts, method) if mode == "within" else _across_table(posts, method)
+
+
 def _within_author(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    posts = load_posts(spark, data_dir)
+    return _within_table(load_posts(spark, data_dir), method)
+
+
+def _across_authors(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
+    return _across_table(load_posts(spark, data_dir), method)
+
+
+def _within_table(posts: DataFrame, method: str) -> DataFrame:
     pairs = _post_pairs(posts, "within", method)
     info = posts.select("post_id", "handle", "time", "text")
     a = info.select(F.col("post_id").alias("post_id_a"), "handle", F.col("time").alias("time1"), F.col("text").alias("tweet1"))
@@ -101,8 +114,7 @@ def _within_author(spark: SparkSession, data_dir: str, method: str) -> DataFrame
     return out.select("handle", "post_id_a", "post_id_b", "time1", "tweet1", "time2", "tweet2", "score")
 
 
-def _across_authors(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
-    posts = load_posts(spark, data_dir)
+def _across_table(posts: DataFrame, method: str) -> DataFrame:
     pairs = _post_pairs(posts, "across", method)
     info = posts.select("post_id", "handle", "text")
     a = info.select(F.col("post_id").alias("post_id_a"), F.col("handle").alias("handle_a"), F.col("text").alias("tweet1"))
