@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from textloom.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component): ``component`` is the smallest node id in the
     node's component.  Every node of an edge appears once."""
     spark = edges.sparkSession
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     both = both.checkpoint(eager=True)
     labels = edges.select(F.col(src).alias("node")).unionByName(edges.select(F.col(dst).alias("node"))).distinct()
     labels = labels.withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         nb = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b").groupBy("a").agg(F.min("nl").alias("nl"))
         step = labels.join(nb, labels["node"] == nb["a"], "left").select(
             "node", F.least("label", F.coalesce("nl", "label")).alias("label"))
@@ -35,8 +36,4 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         jumped = jumped.checkpoint(eager=True)
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))
