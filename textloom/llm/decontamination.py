@@ -13,10 +13,11 @@ they may be of any number.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,6 +116,23 @@ def word_shares(docs: DataFrame, text: str, wanted: np.ndarray) -> dict[int, flo
     return {int(w): n.get(k, 0) / total for k, w in enumerate(wanted)}
 
 
+def _searcher(block: Broadcast, id_type: str, threshold: float) -> Callable[[Column], Column]:
+    @F.arrow_udf(f"array<struct<item: {id_type}, score: double, at: bigint>>")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seeds = block.value
+        kind = pa.list_(pa.struct([("item", pa.array(seeds.ids).type), ("score", pa.float64()), ("at", pa.int64())]))
+        for texts in batches:
+            out: list[list | None] = [None] * len(texts)
+            for first, _, words, offsets in hashed_words(texts):
+                for row, k, starts in seeds.hits(words, offsets):
+                    score, at = _best_passage(seeds.items[k], words[offsets[row]:offsets[row + 1]], starts - offsets[row])
+                    if score >= threshold:
+                        out[first + row] = [*(out[first + row] or []), {"item": seeds.ids[k], "score": score, "at": at}]
+            yield pa.array(out, kind)
+
+    return search
+
+
 def _searches(
     docs: DataFrame, text: str, benchmark: DataFrame, item: str, item_text: str,
     threshold: float, chance: float, least: int, block_words: int,
@@ -128,20 +146,7 @@ def _searches(
         share = word_shares(docs.select(words.alias("words")), "words", np.concatenate(items))
         block = spark.sparkContext.broadcast(_Seeds(ids, items, share, chance, least))
 
-        @F.arrow_udf(f"array<struct<item: {id_type}, score: double, at: bigint>>")
-        def search(batches: Iterator[pa.Array], block=block) -> Iterator[pa.Array]:
-            seeds = block.value
-            kind = pa.list_(pa.struct([("item", pa.array(seeds.ids).type), ("score", pa.float64()), ("at", pa.int64())]))
-            for texts in batches:
-                out: list[list | None] = [None] * len(texts)
-                for first, _, words, offsets in hashed_words(texts):
-                    for row, k, starts in seeds.hits(words, offsets):
-                        score, at = _best_passage(seeds.items[k], words[offsets[row]:offsets[row + 1]], starts - offsets[row])
-                        if score >= threshold:
-                            out[first + row] = [*(out[first + row] or []), {"item": seeds.ids[k], "score": score, "at": at}]
-                yield pa.array(out, kind)
-
-        yield search(words)
+        yield _searcher(block, id_type, threshold)(words)
 
 
 def _best_passage(item: np.ndarray, text: np.ndarray, starts: np.ndarray) -> tuple[float, int]:

@@ -18,7 +18,7 @@ large groups of copies produce no pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +48,7 @@ def _long_lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, parts)]), pa.int32()), pa.array(values.view(np.int64)))
 
 
-def shingle_set(n: int) -> callable:
+def shingle_set(n: int) -> Callable[[Column], Column]:
     """A function of a text column: its sorted distinct shingle hashes."""
     @F.arrow_udf("array<bigint>")
     def shingles(texts: pa.Array) -> pa.Array:
@@ -57,7 +57,7 @@ def shingle_set(n: int) -> callable:
     return shingles
 
 
-def sketches(n: int, tables: int, rows: int, seed: int) -> callable:
+def sketches(n: int, tables: int, rows: int, seed: int) -> Callable[[Column], Column]:
     """A function of a text column: the size of its shingle set, a 128-bit
     name of the set, and ``2 * tables`` sketches of it."""
     @F.arrow_udf("n bigint, name array<bigint>, sketch array<bigint>")
