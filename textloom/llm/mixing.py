@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from textloom.llm.tables import count_words, keep_columns, read_corpus, stored
 
-BUCKET_DOCS = 5000
+BUCKET_DOCS = 1000
 
 
 def repeating_curriculum(weights: Sequence[float] = (5, 2, 1), slices: int = 8, tilt: float = 0.5) -> Callable[[DataFrame], DataFrame]:
