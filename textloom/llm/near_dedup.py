@@ -9,8 +9,8 @@ either collection agrees.  With the defaults, 10 and 3, a pair of similarity
 0.85 misses all 100 tables with a probability of 0.00015.
 
 Documents with equal sets count as one from the start.  In each table entry
-every document is first compared with the smallest one only, and confirmed
-links form components.  What still shares an entry without sharing a component
+every document is first compared with one only, the one that meets most others
+in all tables, and confirmed links form components.  What still shares an entry without sharing a component
 goes through an exact join: of the documents' shingles, rarest first, two that
 reach the threshold share one among the first few, so common passages and
 large groups of copies produce no pairs.
@@ -113,10 +113,13 @@ def _prefix_pairs(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame
     ranked = F.row_number().over(Window.partitionBy("id").orderBy("df", "shingle"))
     prefix = each.join(counted, "shingle").withColumn("rank", ranked).where(
         (F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1) & (F.col("g0") != F.col("g1")))
-    prefix = stored(prefix.select("shingle", "id", "group", "n"))
+    prefix = stored(prefix.select("shingle", "id", "group", "n", (F.col("n") - F.col("rank")).alias("after")))
     a, b = prefix.alias("a"), prefix.alias("b")
+    # The first shingle that two sets share leaves at most as many more as the
+    # shorter rest has.
+    reach = (F.least("a.after", "b.after") + 1) * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
     return a.join(b, "shingle").where(
-        (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & _within(F.col("a.n"), F.col("b.n"), percent)
+        (F.col("a.id") < F.col("b.id")) & (F.col("a.group") != F.col("b.group")) & reach
     ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
 
 
@@ -142,12 +145,14 @@ def near_duplicates(
     half = F.slice("sketch", 1, tables), F.slice("sketch", tables + 1, tables)
     entries = alike.select("id", "n", half[1].alias("other"), F.posexplode(half[0]).alias("i", "x")).select(
         "id", "n", "i", "x", F.posexplode("other").alias("j", "y")).select("id", "n", F.xxhash64("i", "x", "j", "y").alias("entry"))
-    entry = Window.partitionBy("entry")
-    shared = entries.withColumn("head", F.min(F.struct("id", "n")).over(entry)).withColumn("members", F.count(F.lit(1)).over(entry))
-    shared = stored(shared.where("members > 1").select("entry", "id", "n", "head"))
-
-    pairs = stored(shared.where((F.col("id") != F.col("head.id")) & _within(F.col("n"), F.col("head.n"), percent))
-                   .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct())
+    shared = stored(entries.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("entry"))).where("members > 1"))
+
+    # The document that meets most others is the likeliest original of its
+    # copies: those links join a group that has few links among the copies.
+    met = shared.groupBy("id").agg(F.sum("members").alias("met"))
+    heads = shared.join(met, "id").groupBy("entry").agg(F.max(F.struct("met", "id", "n")).alias("head"))
+    pairs = shared.join(heads, "entry").where((F.col("id") != F.col("head.id")) & _within(F.col("n"), F.col("head.n"), percent))
+    pairs = stored(pairs.select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct())
     close = shared.select("id").distinct()
     sets = stored(docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(close, "id", "left_semi")
                   .select("id", shingle_set(words)(F.col("text")).alias("shingles")))
