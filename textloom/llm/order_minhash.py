@@ -31,20 +31,21 @@ def _numbered(shingles: Column) -> Column:
     """(hash, at) for each shingle; ``hash`` also covers how many equal
     shingles stand before it.  Equal ones are neighbours once sorted, so that
     number is found by probing back in steps of falling powers of two."""
-    steps = F.array(*[F.lit(1 << k) for k in range(30, -1, -1)])
+    powers = F.array(*[F.lit(1 << k) for k in range(30, -1, -1)])
 
-    def number(s: Column) -> Callable[[Column, Column], Column]:
+    def number(s: Column, steps: Column) -> Column:
         def same(i: Column, x: Column) -> Column:
             return F.coalesce(F.get(s, i)["h"] == x["h"], F.lit(False))
 
         def one(x: Column, i: Column) -> Column:
-            earlier = F.when(same(i - 1, x), F.aggregate(steps, F.lit(0), lambda n, p: F.when((i - n >= p) & same(i - n - p, x), n + p).otherwise(n))).otherwise(0)
-            return F.struct(F.xxhash64(x["h"], earlier).alias("hash"), x["at"].alias("at"))
+            earlier = F.aggregate(steps, F.lit(0), lambda n, p: F.when((i - n >= p) & same(i - n - p, x), n + p).otherwise(n))
+            earlier = F.when(same(i - 2, x), earlier).otherwise(1)
+            return F.struct(F.when(same(i - 1, x), F.xxhash64(x["h"], earlier)).otherwise(x["h"]).alias("hash"), x["at"].alias("at"))
 
-        return one
+        return F.transform(s, one)
 
     placed = F.transform(shingles, lambda h, i: F.struct(h.alias("h"), i.alias("at")))
-    return _let(F.sort_array(placed), lambda s: F.transform(s, number(s)))
+    return _let(F.sort_array(placed), lambda s: _let(F.filter(powers, lambda p: p < F.size(s)), lambda steps: number(s, steps)))
 
 
 def order_minhash(text: Column) -> Column:
@@ -61,9 +62,10 @@ def order_minhash(text: Column) -> Column:
 
             before = F.get(v, i - 1)
             pair = F.when(before["at"] < x["at"], F.xxhash64(before["hash"], x["hash"])).otherwise(F.xxhash64(x["hash"], before["hash"]))
-            chosen = F.when(shares(-1) & ~shares(-2), pair).when(~shares(-1) & ~shares(1), F.xxhash64(x["hash"]))
             slot = F.lpad(F.hex(bin_of(x) + (1 << BIN_BITS - 1)), 2, "0")
-            return F.when(chosen.isNotNull(), F.concat(slot, F.substring(F.lpad(F.hex(chosen), 16, "0"), 9, 8)))
+            chosen = F.when(shares(-1), pair).otherwise(F.xxhash64(x["hash"]))
+            # Neither a third element of its bin nor the first of two.
+            return F.when(~shares(-2) & (shares(-1) | ~shares(1)), F.concat(slot, F.substring(F.lpad(F.hex(chosen), 16, "0"), 9, 8)))
 
         return F.filter(F.transform(v, one), lambda x: x.isNotNull())
 
