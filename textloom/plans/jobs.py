@@ -1,8 +1,11 @@
 """End-to-end jobs that read an input, write several tables and return the
 headline result.  Run one from the command line:
 
-    spark-submit -m textloom.plans.jobs reviews <product_reviews.parquet> <out_dir>
-    spark-submit -m textloom.plans.jobs posts <posts_csv_folder> <out_dir>
+    PYTHONPATH=. spark-submit textloom/plans/jobs.py reviews <product_reviews.parquet> <out_dir>
+    PYTHONPATH=. spark-submit textloom/plans/jobs.py posts <posts_csv_folder> <out_dir>
+
+Checkpoints go to ``spark.checkpoint.dir``, or into the output folder if the
+session names none.
 """
 
 from __future__ import annotations
@@ -59,6 +62,8 @@ def main(argv=None) -> None:
     parser.add_argument("out_dir")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"textloom-{args.job}").getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(args.out_dir.rstrip("/") + "/checkpoints")
     if args.job == "reviews":
         written = run_review_insights(spark, args.input, args.out_dir)
     else:

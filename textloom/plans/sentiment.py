@@ -35,7 +35,7 @@ def sentiment_pipeline(text: str = "text", num_features: int = 1 << 16) -> Pipel
         HashingTF(inputCol="_tokens", outputCol="_tf1", numFeatures=num_features),
         HashingTF(inputCol="_pairs", outputCol="_tf2", numFeatures=num_features),
         VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf"),
-        IDF(inputCol="_tf", outputCol="_features", minDocFreq=2),
+        IDF(inputCol="_tf", outputCol="_features"),
         LogisticRegression(featuresCol="_features", labelCol="label", maxIter=25, regParam=0.02, standardization=False),
     ]
     return Pipeline(stages=stages)
