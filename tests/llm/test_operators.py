@@ -2,6 +2,7 @@
 and numbers are made up for the tests."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -121,6 +122,38 @@ def test_repeated_passages_keep_their_first_copy(spark):
     assert (found[3], found[4], found[5]) == ("Alpha beta.", None, "")
 
 
+def test_repeated_passages_match_all_runs_compared(spark):
+    # Made-up lines of one to four words; a line is named by its words.
+    pick = random.Random(5)
+    lines = {i: [pick.choice(["a.", "b c.", "d e f.", "g h i j.", "k.", "l m."]) for _ in range(pick.randrange(25))] for i in range(40)}
+    runs = {}
+    for doc, own in lines.items():
+        for start in range(len(own)):
+            for end in range(start + 1, len(own) + 1):
+                words = [len(x.split()) for x in own[start:end]]
+                if sum(words) >= 10 and min(sum(words[1:]), sum(words[:-1])) < 10:
+                    runs.setdefault(tuple(own[start:end]), []).append((doc, start, end))
+    gone = {doc: set() for doc in lines}
+    for (first, _, kept), *later in runs.values():
+        for doc, start, end in later:
+            gone[doc].update(range(max(start, kept) if doc == first else start, end))
+    rows = [(i, "".join(f"{x} " for x in own)) for i, own in lines.items()]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert any(gone.values()) and len(found) == len(rows)
+    for r in found:
+        assert r.text == "".join(f"{x} " for k, x in enumerate(lines[r.doc_id]) if k not in gone[r.doc_id])
+
+
+def test_repeated_passages_of_odd_rows(spark):
+    text = "One two three four five six seven eight nine ten eleven."
+    rows = [(1, text, 0), (1, text, 1), (1, f"{text} More.", 2), (None, text, 3), (2, None, 4), (3, "long " * 300000, 5), (4, "x.\n" * 30, 6)]
+    odd = spark.createDataFrame(rows, "doc_id int, text string, Removed int")
+    found = line_dedup.delete_repeated_lines(odd)
+    assert found.columns == ["doc_id", "text", "removed"] and line_dedup.delete_repeated_lines(odd.limit(0)).count() == 0
+    texts = Counter((r.doc_id, r.text) for r in found.collect())
+    assert texts == Counter([(1, text), (1, text), (1, f"{text} More."), (None, ""), (2, None), (3, "long " * 300000), (4, "x.\n" * 10)])
+
+
 def test_personal_data_places(spark):
     text = "é mail a.b@c-d.example.org, card 4111 1111 1111 1111, 4111 1111 1111 1112, ip 10.0.0.255 or 10.0.0.256, call +1 (202) 555-0147."
     rows = [(1, text), (2, None), (3, ""), (4, "a." * 50000 + " " + "1 " * 50000), (5, 'api_key = "9f8e7d6c5b4a39281706abcd"')]
