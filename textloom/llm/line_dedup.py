@@ -29,7 +29,7 @@ from textloom.llm.tables import keep_columns, read_corpus, stored
 from textloom.llm.word_hashing import hashed_words, mix64, text_slices, word_bounds
 
 _PAIR = np.uint64(0xC2B2AE3D27D4EB4F)
-_PLACES = ["start", "end", "again"]
+_PLACES = ["start", "length", "again"]
 _FREED = StructType().add("text", "string").add("removed", ArrayType(StructType().add("start", "integer").add("end", "integer")))
 
 
@@ -62,12 +62,11 @@ def _run_names(lines: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.nda
 
 
 def _passages(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray, of: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-    """(row, name, start, end, again) of the shortest runs of lines with
+    """(row, name, start, length, again) of the shortest runs of lines with
     ``min_words`` words from each line on, and up to each line.
 
-    ``start`` and ``end`` are bytes of the row's text.  ``again`` is where the
-    part begins that repeats an earlier run of the same text: ``end`` if none
-    does."""
+    ``start`` and ``length`` are in bytes of the row's text.  ``again`` is how
+    many of the last bytes repeat an earlier run of the same text: 0 if none do."""
     starts, ends = word_bounds(raw, offsets)
     begins = _lines(raw, starts, ends, of[:-1])
     edges = np.append(begins, len(words))
@@ -87,14 +86,13 @@ def _passages(raw: np.ndarray, offsets: np.ndarray, words: np.ndarray, of: np.nd
     order = np.lexsort((first, names, row))
     same = np.append(False, (names[order][1:] == names[order][:-1]) & (row[order][1:] == row[order][:-1]))
     earliest = order[np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))]
-    again = to.copy()
-    again[order[same]] = np.minimum(np.maximum(at[order], to[earliest]), to[order])[same]
-    base = offsets[row]
-    return row, names, at - base, to - base, again - base
+    again = np.zeros(len(order), np.int64)
+    again[order[same]] = (to[order] - np.maximum(at[order], to[earliest]))[same]
+    return row, names, at - offsets[row], to - at, again
 
 
 def passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """(key, version, name, start, end, again) of all passages of ``docs`` (key,
+    """(key, version, name, start, length, again) of all passages of ``docs`` (key,
     version, text) that are long enough to be deleted."""
     schema = StructType([docs.schema["key"], docs.schema["version"]]).add("name", "long")
     for place in _PLACES:
@@ -149,10 +147,14 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     columns = keep_columns(docs, ["removed"])
     version = F.hash(F.col(text))
-    found = stored(passages(docs.select(F.col(key).alias("key"), version.alias("version"), F.col(text).alias("text")), min_words))
+    # Finding passages costs less than keeping them: they take as much room as the texts.
+    found = passages(docs.select(F.col(key).alias("key"), version.alias("version"), F.col(text).alias("text")), min_words)
     intervals = found.groupBy("name").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
-    start = F.when(F.col("key").eqNullSafe(F.col("first")), F.col("again")).otherwise(F.col("start"))
-    later = found.join(intervals, "name").select("key", "version", start.alias("start"), "end").where("start < end")
+    # Written first, so that Spark can split the passages of a frequent name in the join.
+    intervals = stored(intervals.drop("times"))
+    gone = F.when(F.col("key").eqNullSafe(F.col("first")), F.col("again")).otherwise(F.col("length"))
+    end = F.col("start") + F.col("length")
+    later = found.join(intervals, "name").where(gone > 0).select("key", "version", (end - gone).alias("start"), end.alias("end"))
     runs = later.groupBy("key", "version").agg(F.collect_set(F.struct("start", "end")).alias("_runs"))
     marked = docs.select(*columns).join(runs, F.col(key).eqNullSafe(runs["key"]) & (version == runs["version"]), "left")
     cut = marked.select(*[docs[c] for c in columns], _cut(docs[text], "_runs").alias("_cut"))
