@@ -87,8 +87,9 @@ def top_terms_per_post(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
 def _post_pairs(posts: DataFrame, mode: str, method: str, per_author: bool = True) -> DataFrame:
     weights = post_tfidf(posts, per_author).select("post_id", "handle", "term", "weight")
     group = "handle" if mode != "all" else None
-    return similarity_join(weights.drop(*([] if group else ["handle"])), id="post_id", group=group, mode=mode,
-                           threshold=THRESHOLD, method=method)
+    pairs = similarity_join(weights.drop(*([] if group else ["handle"])), id="post_id", group=group, mode=mode,
+                            threshold=THRESHOLD, method=method)
+    return pairs.select("post_id_a", "post_id_b", "score")
 
 
 def post_pairs_table(posts: DataFrame, mode: str, method: str = "lsh") -> DataFrame:
@@ -165,8 +166,7 @@ def _review_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def _within_product(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     pairs = similarity_join(_review_weights(spark, data_dir), id="review_id", group="product_id",
                             mode="within", threshold=THRESHOLD, method=method)
-    products = load_reviews(spark, data_dir).select(F.col("review_id").alias("review_id_a"), "product_id")
-    return pairs.join(products, "review_id_a").select("product_id", "review_id_a", "review_id_b", "score")
+    return pairs.select(F.col("product_id_a").alias("product_id"), "review_id_a", "review_id_b", "score")
 
 
 def similar_reviews_within_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,10 +186,7 @@ def similar_reviews_across_products(spark: SparkSession, data_dir: str) -> DataF
     bands admit only pairs that agree on 16 signature bits at once."""
     pairs = similarity_join(_review_weights(spark, data_dir), id="review_id", group="product_id",
                             mode="across", threshold=THRESHOLD, method="lsh")
-    products = load_reviews(spark, data_dir).select("review_id", "product_id")
-    out = (pairs.join(products.select(F.col("review_id").alias("review_id_a"), F.col("product_id").alias("product_a")), "review_id_a")
-           .join(products.select(F.col("review_id").alias("review_id_b"), F.col("product_id").alias("product_b")), "review_id_b"))
-    return out.select("review_id_a", "review_id_b", "product_a", "product_b", "score")
+    return pairs.select("review_id_a", "review_id_b", F.col("product_id_a").alias("product_a"), F.col("product_id_b").alias("product_b"), "score")
 
 
 # ---------------------------------------------------------------- clusters
