@@ -1,7 +1,7 @@
 import pytest
 
 from textloom.plans import reviews as R
-from tests.oracle import assert_same
+from tests.oracle import assert_same, duck_rows
 
 CASES = [
     (R.rating_distribution, R.RATING_DISTRIBUTION_SQL),
@@ -22,3 +22,16 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_duckdb(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), odd_dir, sql)
+
+
+def test_approximate_top_phrases_within_tolerance(spark, odd_dir):
+    _, rows = duck_rows(odd_dir, R.LABEL_PHRASE_COUNTS_SQL)
+    got = R.approx_top_phrases_by_label(spark, odd_dir).collect()
+    for label in (True, False):
+        exact = {phrase: n for positive, phrase, n in rows if positive == label}
+        found = {r.ngram: r["count"] for r in got if r.is_positive == label}
+        total = sum(exact.values())
+        assert len(found) == min(100, len(exact))
+        assert all(abs(n - exact[phrase]) <= 0.001 * total for phrase, n in found.items())
+        last = sorted(exact.values(), reverse=True)[len(found) - 1]
+        assert {phrase for phrase, n in exact.items() if n > last + 0.002 * total} <= set(found)

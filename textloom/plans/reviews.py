@@ -7,10 +7,8 @@ products involved.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textloom.functions.labels import is_positive, is_valid_rating
 from textloom.functions.sqltext import EARLIEST_REVIEWS, clean_sql, is_positive_sql, ngrams_sql, terms_sql, tokens_sql
@@ -189,48 +187,15 @@ def top_phrases_per_product_label(spark: SparkSession, data_dir: str, k: int = 1
 
 # ---------------------------------------------------------------- approximate top phrases
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("is_positive", T.BooleanType()),
-    T.StructField("ngram", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _partition_heavy_hitters(capacity: int):
-    def summarize(batches):
-        counts: dict[tuple, int] = {}
-        for pdf in batches:
-            for key, n in pdf.groupby(["is_positive", "ngram"], sort=False).size().items():
-                counts[key] = counts.get(key, 0) + int(n)
-        if not counts:
-            return
-        s = pd.Series(counts)
-        for label in (True, False):
-            part = s[s.index.get_level_values(0) == label] if len(s) else s
-            if len(part) == 0:
-                continue
-            top = part.nlargest(capacity)
-            yield pd.DataFrame({
-                "is_positive": [label] * len(top),
-                "ngram": top.index.get_level_values(1).astype(object),
-                "count": top.values.astype("int64"),
-            })
-    return summarize
-
-
-def approx_label_top_phrases(occurrences: DataFrame, k: int = 100, capacity: int = 2000) -> DataFrame:
+def approx_label_top_phrases(occurrences: DataFrame, k: int = 100, tracked: int = 50_000) -> DataFrame:
     """Approximate ``k`` most frequent phrases per label.
 
-    Each input partition counts its own phrases and keeps only its
-    ``capacity`` largest counts per label; the summaries are then summed.  A
-    dropped count is at most 1/(capacity+1) of its partition's occurrences, so
-    every estimate is low by at most T/(capacity+1) for T occurrences in all.
-    Only ``capacity`` rows per partition and label cross the shuffle.
+    A frequent-items sketch of bounded memory per label is built in every task
+    and merged.  A count is off by at most about 3.5 / ``tracked`` of the
+    label's occurrences.
     """
-    summaries = occurrences.select("is_positive", "ngram").mapInPandas(_partition_heavy_hitters(capacity), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("is_positive", "ngram").agg(F.sum("count").cast("long").alias("count"))
-    best = top_k(merged, k, [F.col("count").desc(), F.col("ngram").asc()], by=["is_positive"])
-    return best.select("is_positive", "ngram", "count")
+    sketched = occurrences.groupBy("is_positive").agg(F.expr(f"approx_top_k(ngram, {k}, {tracked})").alias("best"))
+    return sketched.select("is_positive", F.inline("best").alias("ngram", "count"))
 
 
 def approx_top_phrases_by_label(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
