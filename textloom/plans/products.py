@@ -7,7 +7,7 @@ is reduced to one row before it meets a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.functions.labels import is_blank, is_valid_rating
@@ -116,18 +116,20 @@ def approx_distinct_reviewers_per_product(spark: SparkSession, data_dir: str, rs
     return reviews.groupBy("product_id").agg(F.approx_count_distinct("reviewer_id", rsd).cast("long").alias("reviewers"))
 
 
-def approx_rating_quantiles_per_category(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of valid ratings per category.
+def approx_rating_quantiles_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of valid ratings per category.
 
-    ``percentile_approx`` keeps a bounded sketch per category and merges them
-    map-side; its rank error is at most n/accuracy.
+    Both are read from the category's five rating counts, so they are exact and
+    no single review meets the catalogue.
     """
-    catalogue = read_table(spark, data_dir, "products").select("product_id", "category")
-    rated = load_reviews(spark, data_dir).where(_valid()).select("product_id", "rating")
-    with_cat = rated.join(catalogue, "product_id", "left")
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    out = with_cat.groupBy("category").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return out.select("category", "n", F.col("_q")[0].alias("median"), F.col("_q")[1].alias("p90"))
+    counts = category_rating_histogram(spark, data_dir)
+    upward = Window.partitionBy("category").orderBy("rating")
+    ranked = counts.withColumn("upto", F.sum("count").over(upward)).withColumn("n", F.sum("count").over(Window.partitionBy("category")))
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(F.col("upto") * 100 >= F.col("n") * percent, F.col("rating")))
+
+    return ranked.groupBy("category").agg(F.max("n").alias("n"), quantile(50).alias("median"), quantile(90).alias("p90"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
