@@ -10,6 +10,8 @@ training again.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -92,7 +94,9 @@ def feedback_sentiment_scoring(spark: SparkSession, data_dir: str, out_dir: str
     from textloom.sources.store import write_version
 
     root = output_root(spark, out_dir)
-    model = load_or_fit(spark, training_examples(load_reviews(spark, data_dir)), root)
+    # One model per review table: another table's model is never loaded.
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    model = load_or_fit(spark, training_examples(load_reviews(spark, data_dir)), root, f"{MODEL_NAME}-{source}")
     edits = read_table(spark, data_dir, "review_edits").distinct()
     updates = edits.where((F.lower(F.trim("op")) == "update") & F.col("review").isNotNull())
     scored = score(model, updates.select("edit_id", F.col("review").alias("text"))).select("edit_id", "score", "predicted")
