@@ -137,6 +137,5 @@ def training_order(mixed: DataFrame) -> DataFrame:
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of every document, and when."""
-    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "source", count_words(F.col("text")).alias("words"))
-    mixed = mix_sources(docs, size=F.col("words"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy(F.get("positions", F.lit(0)), "doc_id")
+    mixed = mix_sources(read_corpus(spark, data_dir, "documents")).orderBy(F.get("positions", F.lit(0)), "doc_id")
+    return mixed.select("doc_id", count_words(F.col("text")).alias("size"), "source_size", "target", "taken", "positions")

@@ -56,7 +56,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document, for 16 shards of equal row counts."""
     text = F.coalesce("text", F.lit(""))
-    docs = read_corpus(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    sharded = shuffle_into_shards(read_corpus(spark, data_dir, "documents"), size=F.octet_length(text) + 64)
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
