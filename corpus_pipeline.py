@@ -21,9 +21,14 @@ from textloom.session import shared_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without text in any language: null, or without letters."""
-    language = identify_language(F.col("text"), learn_prototypes(docs))["lang"]
-    return docs.where(language != UNKNOWN)
+    """Drop documents without text in any language: null, or without letters.
+
+    Where no document names its language there is none to learn, and letters
+    alone decide."""
+    languages = learn_prototypes(docs.where(F.col("lang") != UNKNOWN))
+    if not languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(identify_language(F.col("text"), languages)["lang"] != UNKNOWN)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
