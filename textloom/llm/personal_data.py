@@ -35,7 +35,7 @@ EXACT = {
 }
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 LIKELY = {
-    "secret": r"(?i)\b(?:api[_-]?key|access[_-]?key|token|secret|passw(?:or)?d)\x20?[=:]\x20?[\"']?[^\s\"']{8,200}",
+    "secret": r"(?i)\b(?:api[_-]?key|access[_-]?key|token|secret|passw(?:or)?d)\x20?[=:]\x20?[\"']?[^\s\"']{8,}+",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "local_phone": r"(?<![0-9+(-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9-])",
     "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof)\.?\x20[A-Z][a-z]+(?:\x20[A-Z][a-z]+)?",
@@ -45,6 +45,7 @@ LIKELY = {
 PRIVATE_WORDS = r"(?i)\b(?:phone|tel|call|mobile|fax|ssn|social security|contact|login|password|key|auth|name|patient|customer)\b"
 OTHER_WORDS = r"(?i)\b(?:isbn|order|invoice|version|page|part|item|example|sample|figure|table|chapter)\b"
 PLACEHOLDERS = r"(?i)xxx|\*\*\*|changeme|example|placeholder|your[_-]|000-00|123-45|555-01|<"
+SECRET_LABEL = r"^[^=:]*[=:]\x20?[\"']?"
 CONTEXT_CHARS = 40
 
 
@@ -88,7 +89,7 @@ def exact_spans(text: Column) -> dict[str, Column]:
 def _votes(c: Column) -> dict[str, Column]:
     """Each labeler's vote on a candidate: 1, -1 or 0."""
     value, before = c["value"], c["before"]
-    body = F.regexp_replace(value, r"^[^=:]*[=:]\x20?[\"']?", "")
+    body = F.regexp_replace(value, SECRET_LABEL, "")
     mixed = body.rlike("[0-9]") & body.rlike("[A-Za-z]") & (F.char_length(body) >= 16)
     formed = F.when(c["kind"] == "secret", mixed).when(c["kind"] == "national_id", ~value.rlike("^(?:000|666|9)|-00-|-0000$")).otherwise(F.lit(True))
     return {
@@ -167,10 +168,30 @@ def learn_span_classifier(candidates: DataFrame) -> Callable[[Column], Column]:
     return log_odds
 
 
+def _around(c: Column, exact: Column) -> Column:
+    """(kind, start, end) of the parts of candidate ``c`` outside all ``exact``
+    spans.  What stands before a credential's value is no part by itself."""
+    def part(start: Column, end: Column) -> Column:
+        return F.struct(c["kind"].alias("kind"), start.alias("start"), end.alias("end"))
+
+    value = c["start"] + F.when(c["kind"] == "secret", F.char_length(F.regexp_extract(c["value"], SECRET_LABEL, 0))).otherwise(0)
+    inside = F.array_sort(F.transform(
+        F.filter(exact, lambda e: (e["start"] < c["end"]) & (c["start"] < e["end"])), lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"))))
+    none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+
+    def cut(s: Column, e: Column) -> Column:
+        more = F.when(e["start"] > F.greatest(s["at"], value), F.array(part(s["at"], e["start"]))).otherwise(none)
+        return F.struct(F.greatest(s["at"], e["end"]).alias("at"), F.concat(s["parts"], more).alias("parts"))
+
+    return F.aggregate(inside, F.struct(c["start"].alias("at"), none.alias("parts")), cut,
+                       lambda s: F.when(s["at"] < c["end"], F.concat(s["parts"], F.array(part(s["at"], c["end"])))).otherwise(s["parts"]))
+
+
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, exact, likely) for every row of ``docs``: arrays of (kind, start,
     end) in code points, by kind and start.  ``likely`` holds the candidates
-    that the classifier takes for personal data; none overlaps an exact span.
+    that the classifier takes for personal data; none overlaps an exact span.  A
+    credential that holds exact spans is reported in the parts around them.
     A null text is empty.  Rows that repeat a key are treated one by one."""
     whole = F.coalesce(F.col(text), F.lit(""))
 
@@ -181,15 +202,16 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text")
         F.col(key).alias("key"),
         F.concat(*[tagged(k, s) for k, s in exact_spans(whole).items()]).alias("exact"),
         F.concat(*[tagged(k, find_spans(whole, p)) for k, p in LIKELY.items()]).alias("likely")))
-    free = F.filter("likely", lambda c: ~F.exists("exact", lambda e: (e["start"] < c["end"]) & (c["start"] < e["end"])))
+    free = F.filter("likely", lambda c: (c["kind"] == "secret") | ~F.exists("exact", lambda e: (e["start"] < c["end"]) & (c["start"] < e["end"])))
     found = found.select("key", "exact", free.alias("likely"))
     log_odds = learn_span_classifier(found.select(F.explode("likely").alias("c")))
 
     def place(s: Column) -> Column:
         return F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
 
+    taken = F.filter("likely", lambda c: log_odds(c) > 0)
     return found.select(F.col("key").alias(key), F.transform("exact", place).alias("exact"),
-                        F.transform(F.filter("likely", lambda c: log_odds(c) > 0), place).alias("likely"))
+                        F.flatten(F.transform(taken, lambda c: _around(c, F.col("exact")))).alias("likely"))
 
 
 def spans_text(spans: Column) -> Column:
