@@ -5,6 +5,9 @@ ones, so that repeats count.  Their hashes fall into ``2**BIN_BITS`` bins.  Of
 each bin the two smallest are put back into text order and hashed as a pair:
 two texts agree in a bin if they share both elements in the same order.  One
 hash function thus serves all bins, and a text costs two sorts of its words.
+
+Long words count as runs of letters, one from each letter on, so that texts
+written without blanks have as many elements as others of their length.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from textloom.llm.tables import read_corpus
 
 SHINGLE = 3
+LONG_WORD = 24  # bytes, which are eight letters in scripts such as Chinese
 BIN_BITS = 6
 NEIGHBOUR_DOCS = 2000
 
@@ -48,6 +52,18 @@ def _numbered(shingles: Column) -> Column:
     return _let(F.sort_array(placed), lambda s: _let(F.filter(powers, lambda p: p < F.size(s)), lambda steps: number(s, steps)))
 
 
+def _units(words: Column) -> Column:
+    """``words`` with each long one replaced by its runs of three letters."""
+    def is_long(w: Column) -> Column:
+        return F.octet_length(w) > LONG_WORD
+
+    def runs(w: Column) -> Column:
+        return _let(F.split(w, ""), lambda c: F.transform(c, lambda x, i: F.concat_ws("", x, F.get(c, i + 1), F.get(c, i + 2))))
+
+    split = F.flatten(F.transform(words, lambda w: F.when(is_long(w), runs(w)).otherwise(F.array(w))))
+    return F.when(F.exists(words, is_long), split).otherwise(words)
+
+
 def order_minhash(text: Column) -> Column:
     """The fingerprint as an array of one string for each bin with elements,
     the bin's number and its hash.  A bin with one element hashes that alone.
@@ -70,7 +86,7 @@ def order_minhash(text: Column) -> Column:
         return F.filter(F.transform(v, one), lambda x: x.isNotNull())
 
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
-    shingles = _let(words, lambda w: F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE)])))
+    shingles = _let(_let(words, _units), lambda w: F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE)])))
     return _let(F.sort_array(_numbered(shingles)), pick)
 
 
