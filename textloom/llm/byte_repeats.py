@@ -32,8 +32,8 @@ from pyspark.sql.types import ArrayType, BinaryType, StructType
 from textloom.llm.tables import keep_columns, read_corpus, stored
 from textloom.llm.word_hashing import mix64, text_slices
 
-_PIECE = 1 << 22  # larger than a slice of several texts
-_SHARE = 1 << 22
+_PIECE = 1 << 20  # not less than a slice of several texts
+_SHARE = 1 << 20
 _BITS = 10  # of a place, for the length of what starts there
 _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
@@ -190,23 +190,27 @@ def _compared(places: DataFrame, length: int) -> DataFrame:
         place = np.minimum(np.searchsorted(again, names), max(len(again) - 1, 0))
         return _spans(table, offsets, at[again[place] == names] if len(again) else at[:0], length)
 
+    def shares(table: pa.Table, last: bool) -> Iterator[pa.Table]:
+        """``table`` in parts of about _SHARE bytes that keep anchors whole; the
+        last anchor may go on in the next batch."""
+        core = table.column("core").to_numpy()
+        edges = np.flatnonzero(np.append(np.append(True, core[1:] != core[:-1]), last))
+        filled = np.append(0, np.cumsum(pa.compute.binary_length(table.column("bytes")).to_numpy()))[edges]
+        at = 0
+        while at < len(edges) - 1:
+            stop = max(at + 1, int(np.searchsorted(filled, filled[at] + _SHARE, "right")) - 1)
+            yield table.slice(edges[at], edges[stop] - edges[at])
+            at = stop
+        yield table.slice(edges[-1])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        rest = None
         for batch in batches:
-            held.append(batch)
-            size += batch.column("bytes").nbytes
-            if size < _SHARE:
-                continue
-            # The last anchor may go on in the next batch.
-            table = pa.Table.from_batches(held)
-            core = table.column("core").to_numpy()
-            whole = int(np.searchsorted(core, core[-1]))
-            if whole:
-                yield repeats(table.slice(0, whole))
-            held = table.slice(whole).combine_chunks().to_batches()
-            size = sum(b.column("bytes").nbytes for b in held)
-        if held:
-            yield repeats(pa.Table.from_batches(held))
+            table = pa.Table.from_batches([batch])
+            *whole, rest = shares(table if rest is None else pa.concat_tables([rest, table]), False)
+            yield from map(repeats, whole)
+        if rest is not None:
+            yield from map(repeats, [*shares(rest, True)][:-1])
 
     return places.repartition("core").sortWithinPartitions("core", "key", "place").mapInArrow(compare, schema)
 
@@ -230,7 +234,7 @@ def _counted(places: DataFrame, length: int) -> DataFrame:
     return each.join(again.where("x != y").select("a", "b"), ["a", "b"]).select("key", "start", (F.col("start") + length).alias("end"))
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most: int = 20_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most: int = 5_000) -> DataFrame:
     """(key, start, end): spans in bytes of the UTF-8 texts, which overlap and
     together cover all that a repeated string of ``length`` bytes covers.
 
@@ -276,7 +280,7 @@ def _freed(data: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, to_arrow_type(_CUT))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most: int = 5_000) -> DataFrame:
     """``docs`` without ``text``, and with ``kept`` (the UTF-8 bytes that stay),
     ``removed`` (start, end of each run of bytes that went) and ``size``.
 
