@@ -65,6 +65,20 @@ def read_latest(spark: SparkSession, root: str, name: str, schema=None, fmt: str
     return reader.load(path)
 
 
+def committed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """batch id -> committed folder ``batch=<id>-<nonce>`` under ``folder``."""
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return {}
+    jvm = spark.sparkContext._jvm
+    done = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.setdefault(int(name.split("=")[1].split("-")[0]), status.getPath().toString())
+    return done
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
