@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("product_reviews", "products", "review_edits", "social_posts", "accounts", "embeddings")
+TABLES = ("product_reviews", "products", "review_edits", "social_posts", "accounts", "embeddings", "partner_reviews")
 
 
 def duck_rows(data_dir: str, sql: str):

@@ -191,14 +191,15 @@ def similar_reviews_across_products(spark: SparkSession, data_dir: str) -> DataF
 
 # ---------------------------------------------------------------- clusters
 
-def similarity_clusters(weights: DataFrame, id: str, group: str) -> DataFrame:
-    """(id, group, cluster_id, cluster_size) over the within-group pairs.
+def similarity_clusters(weights: DataFrame, id: str, group: str | None = None) -> DataFrame:
+    """(id, group, cluster_id, cluster_size) over the within-group pairs, or
+    over all pairs and without the group column if there is none.
 
     Components run on the compact graph: representative pairs plus one edge
     from every copy to its class representative, which links the same nodes
     as all the pairs but without the quadratic set of copies.
     """
-    rep_pairs, members = similarity_graph(weights, id=id, group=group, mode="within", threshold=THRESHOLD, method="exact")
+    rep_pairs, members = similarity_graph(weights, id=id, group=group, mode="within" if group else "all", threshold=THRESHOLD, method="exact")
     rep_pairs = rep_pairs.checkpoint(eager=True)
     copy_edges = members.where((F.col("class_size") > 1) & (F.col("self_score") >= THRESHOLD)).select(
         F.col(id).alias("src"), F.col("rep").alias("dst"))
@@ -208,8 +209,9 @@ def similarity_clusters(weights: DataFrame, id: str, group: str) -> DataFrame:
              .unionByName(copy_edges).unionByName(rep_edges))
     comps = connected_components(edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    out = comps.join(sizes, "component").join(members.select(F.col(id).alias("node"), group), "node")
-    return out.select(F.col("node").alias(id), group, F.col("component").alias("cluster_id"), "cluster_size")
+    groups = [group] if group else []
+    out = comps.join(sizes, "component").join(members.select(F.col(id).alias("node"), *groups), "node")
+    return out.select(F.col("node").alias(id), *groups, F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def review_similarity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,9 +67,13 @@ EMBEDDINGS = T.StructType([
     T.StructField("label", T.IntegerType()),
 ])
 
+PARTNER_REVIEWS = T.StructType([PRODUCT_REVIEWS[c] for c in (
+    "review_id", "product_id", "reviewer_id", "rating", "review", "review_time", "ingested_at")])
+
 SCHEMAS = {
     "product_reviews": PRODUCT_REVIEWS,
     "products": PRODUCTS,
+    "partner_reviews": PARTNER_REVIEWS,
     "review_edits": REVIEW_EDITS,
     "social_posts": SOCIAL_POSTS,
     "accounts": ACCOUNTS,
