@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from textloom.functions.labels import is_blank, is_valid_rating
 from textloom.plans.reviews import load_reviews
 from textloom.session import output_root
-from textloom.sources.store import latest_version, new_version_path
+from textloom.sources.store import commit_version, latest_version, new_version_path
 from textloom.sources.tables import read_table
 
 MODEL_NAME = "sentiment_model"
@@ -64,6 +64,7 @@ def fit_and_save(examples: DataFrame, root: str, name: str = MODEL_NAME) -> Pipe
         cached.unpersist()
     path = new_version_path(root, name)
     model.write().save(path)
+    commit_version(examples.sparkSession, path)
     return model
 
 

@@ -35,6 +35,13 @@ def write_version(df: DataFrame, root: str, name: str, partition_by=None, fmt: s
     return path
 
 
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Mark a version complete whose writer leaves no ``_SUCCESS``, such as a
+    model's."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+
+
 def committed_versions(spark: SparkSession, root: str, name: str) -> list[str]:
     """Committed version folders of ``name``, oldest first."""
     fs, table = _fs(spark, f"{root}/{name}")
