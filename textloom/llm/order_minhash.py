@@ -106,7 +106,8 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
     Rows are dealt to ranges of keys of about equal size, and each range also
     gets the first row of the next one, so neighbours meet in one shuffle.
-    The key is numeric; rows without one come last, equal keys in an order that
+    Ranges compare keys as doubles, which can be equal for different keys; such
+    keys share a range, where the keys themselves decide.  The key is numeric; rows without one come last, equal keys in an order that
     depends on their content.
     """
     k = F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))
@@ -128,7 +129,7 @@ def with_next(docs: DataFrame, key: str, columns: list[str]) -> DataFrame:
     # One row for each range of keys: small enough to broadcast at any size.
     spread = dealt.join(F.broadcast(tops), "_range").select(
         "_doc", "_k", F.explode(F.when(F.col("_k") == F.col("_top"), F.array(own, copy)).otherwise(F.array(own))).alias("_to"))
-    order = Window.partitionBy("_to.range").orderBy("_to.copy", F.desc("_k"), F.xxhash64("_doc"))
+    order = Window.partitionBy("_to.range").orderBy("_to.copy", F.desc(f"_doc.{key}"), F.xxhash64("_doc"))
     following = F.lead(F.struct(*[F.col(f"_doc.{c}").alias(c) for c in columns])).over(order)
     return spread.withColumn("next", following).where(~F.col("_to.copy")).select("_doc.*", "next")
 
