@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from textloom.llm.tables import count_words, read_corpus
 from textloom.llm.word_hashing import hashed_words, shingle_hashes
 
+FOUND_WORDS = 8
 SEED_WORDS = 3
 _FILTER = 1 << 20
 
@@ -119,14 +120,17 @@ def word_shares(docs: DataFrame, text: str, wanted: np.ndarray) -> dict[int, flo
 def _searcher(block: Broadcast, id_type: str, threshold: float) -> Callable[[Column], Column]:
     @F.arrow_udf(f"array<struct<item: {id_type}, score: double, at: bigint>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        seeds = block.value
+        # The broadcast holds plain arrays, which executors can read without this package.
+        seeds = object.__new__(_Seeds)
+        vars(seeds).update(block.value)
         kind = pa.list_(pa.struct([("item", pa.array(seeds.ids).type), ("score", pa.float64()), ("at", pa.int64())]))
         for texts in batches:
             out: list[list | None] = [None] * len(texts)
             for first, _, words, offsets in hashed_words(texts):
                 for row, k, starts in seeds.hits(words, offsets):
                     score, at = _best_passage(seeds.items[k], words[offsets[row]:offsets[row + 1]], starts - offsets[row])
-                    if score >= threshold:
+                    size = len(seeds.items[k])
+                    if score >= threshold and round(score * size) >= min(size, FOUND_WORDS):
                         out[first + row] = [*(out[first + row] or []), {"item": seeds.ids[k], "score": score, "at": at}]
             yield pa.array(out, kind)
 
@@ -144,7 +148,7 @@ def _searches(
     lowered = benchmark.select(F.col(item), F.lower(F.col(item_text)).alias("words"))
     for ids, items in _blocks(lowered, item, "words", block_words):
         share = word_shares(docs.select(words.alias("words")), "words", np.concatenate(items))
-        block = spark.sparkContext.broadcast(_Seeds(ids, items, share, chance, least))
+        block = spark.sparkContext.broadcast(vars(_Seeds(ids, items, share, chance, least)))
 
         yield _searcher(block, id_type, threshold)(words)
 
@@ -172,7 +176,7 @@ def find_contamination(
 
     A run of words is a seed if a word of a text begins it by chance with a
     probability below ``chance``, or if it is one of the ``least`` rarest of
-    its item.  Items with fewer than three words cannot be told from chance
+    its item.  At least eight words have to match, or all words of a shorter item.  Items with fewer than three words cannot be told from chance
     and match nothing, nor do null texts.  Repeated rows of either table give
     repeated results.
     """
