@@ -106,17 +106,19 @@ def mix_sources(
     buckets = max(1, math.ceil(docs.count() / BUCKET_DOCS))
     queued = docs.select(
         F.struct(*keep_columns(docs, added)).alias("_row"), F.col(source).alias("source"), size.alias("size"),
+        # Never null, so that the window and the join below share one shuffle.
+        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("_of"),
         F.xxhash64(F.lit(seed), F.col(key)).alias("_draw"),
     ).withColumn("_bucket", F.pmod(F.col("_draw"), F.lit(buckets)))
-    sums = stored(queued.groupBy("source", "_bucket").agg(F.sum("size").alias("_words")))
+    sums = stored(queued.groupBy("source", "_of", "_bucket").agg(F.sum("size").alias("_words")))
     sources = sums.groupBy("source").agg(F.sum("_words").alias("source_size"))
     sources = source_targets((curriculum or repeating_curriculum())(sources), max_passes)
     earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.withColumn("_start", F.coalesce(F.sum("_words").over(earlier), F.lit(0))).drop("_words").alias("b").join(
         sources.alias("s"), F.col("b.source").eqNullSafe(F.col("s.source"))).select("b.*", "source_size", "target", "schedule")
-    ahead = Window.partitionBy("source", "_bucket").orderBy("_draw", F.xxhash64("_row")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy("_of", "_bucket").orderBy("_draw", F.xxhash64("_row")).rowsBetween(Window.unboundedPreceding, -1)
     queued = queued.withColumn("_ahead", F.coalesce(F.sum("size").over(ahead), F.lit(0)))
-    placed = queued.alias("q").join(starts.alias("b"), F.col("q.source").eqNullSafe(F.col("b.source")) & (F.col("q._bucket") == F.col("b._bucket")))
+    placed = queued.join(starts.drop("source"), ["_of", "_bucket"])
     first = F.col("_start") + F.col("_ahead")
     offsets = F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda k: first + k * F.col("source_size"))
     due = F.filter(offsets, lambda d: (F.col("size") > 0) & (d + 1 <= F.col("target")))
