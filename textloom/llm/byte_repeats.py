@@ -182,13 +182,21 @@ def _compared(places: DataFrame, length: int) -> DataFrame:
         key = table.column("key").combine_chunks()
         same = (core[1:] == core[:-1]) & pa.compute.equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False)
         known = np.append(0, np.where(same, np.maximum(start[:-1] + sizes[:-1] - length + 1 - start[1:], 0), 0))
-        core, at = np.repeat(core, sizes), np.arange(len(raw))
-        at = np.flatnonzero((at + length <= np.repeat(offsets[1:], sizes)) & (at >= np.repeat(offsets[:-1] + known, sizes)))
-        names = mix64(_Hashes(raw).all(length)[at] ^ core[at])
-        ranked = np.sort(names)
-        again = np.unique(ranked[1:][ranked[1:] == ranked[:-1]])
-        place = np.minimum(np.searchsorted(again, names), max(len(again) - 1, 0))
-        return _spans(table, offsets, at[again[place] == names] if len(again) else at[:0], length)
+        fits = np.zeros(len(raw) + 1, np.int8)
+        starts = offsets[:-1] + known
+        np.add.at(fits, starts, 1)
+        np.add.at(fits, np.maximum(offsets[1:] - length + 1, starts), -1)
+        at = np.flatnonzero(np.cumsum(fits[:-1], dtype=np.int8))
+        names = _Hashes(raw).all(length)[at]
+        if core[0] != core[-1]:
+            names = mix64(names ^ core[np.searchsorted(offsets, at, "right") - 1])
+        again = np.sort(names)
+        again = np.unique(again[1:][again[1:] == again[:-1]])
+        if not len(again):
+            return _spans(table, offsets, at[:0], length)
+        found = [p[again[np.minimum(np.searchsorted(again, n), len(again) - 1)] == n]
+                 for p, n in ((at[k:k + _SHARE], names[k:k + _SHARE]) for k in range(0, len(at), _SHARE))]
+        return _spans(table, offsets, np.concatenate(found), length)
 
     def shares(table: pa.Table, last: bool) -> Iterator[pa.Table]:
         """``table`` in parts of about _SHARE bytes that keep anchors whole; the
@@ -234,7 +242,7 @@ def _counted(places: DataFrame, length: int) -> DataFrame:
     return each.join(again.where("x != y").select("a", "b"), ["a", "b"]).select("key", "start", (F.col("start") + length).alias("end"))
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most: int = 5_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most: int = 20_000) -> DataFrame:
     """(key, start, end): spans in bytes of the UTF-8 texts, which overlap and
     together cover all that a repeated string of ``length`` bytes covers.
 
@@ -280,7 +288,7 @@ def _freed(data: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(out, to_arrow_type(_CUT))
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most: int = 5_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200, most: int = 20_000) -> DataFrame:
     """``docs`` without ``text``, and with ``kept`` (the UTF-8 bytes that stay),
     ``removed`` (start, end of each run of bytes that went) and ``size``.
 
