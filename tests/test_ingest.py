@@ -3,8 +3,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from textloom.plans import edited_reviews
 from textloom.plans import ingest as I
-from textloom.sources.tables import SchemaMismatch, read_parquet, read_table, table_path
+from textloom.sources.tables import SchemaMismatch, read_parquet, read_table
 from textloom.sources.tables import PRODUCT_REVIEWS
 from tests.oracle import assert_same, norm
 
@@ -22,11 +23,11 @@ def test_quarantine_matches_duckdb(spark, odd_dir):
 
 
 def test_apply_edits_matches_duckdb(spark, odd_dir):
-    assert_same(I.reviews_apply_edits(spark, odd_dir), odd_dir, I.REVIEWS_APPLY_EDITS_SQL)
+    assert_same(edited_reviews.reviews_apply_edits(spark, odd_dir), odd_dir, edited_reviews.REVIEWS_APPLY_EDITS_SQL)
 
 
 def test_apply_edits_twice_gives_same_table(spark, odd_dir):
-    assert _rows(I.reviews_apply_edits(spark, odd_dir)) == _rows(I.reviews_apply_edits(spark, odd_dir))
+    assert _rows(edited_reviews.reviews_apply_edits(spark, odd_dir)) == _rows(edited_reviews.reviews_apply_edits(spark, odd_dir))
 
 
 def test_csv_round_trip_is_exact(spark, odd_dir):

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck_rows, norm, spark_rows
-from textloom.plans.ingest import REVIEWS_APPLY_EDITS_SQL
+from textloom.plans.edited_reviews import REVIEWS_APPLY_EDITS_SQL, edited_reviews_table
 from textloom.plans.posts import AUTHOR_ENGAGEMENT_SQL, author_engagement
 from textloom.sources.merge_table import MergeTable
-from textloom.streaming import edits
+from textloom.streaming import edits, feeds
 from textloom.streaming.engagement import follow_engagement, streaming_author_engagement
 
 
@@ -55,16 +55,14 @@ def test_edits_in_any_order(spark, odd_dir, tmp_path, seed):
     feed = tmp_path / "feed"
     feed.mkdir()
     edits.streaming_edit_merge(spark, odd_dir, str(tmp_path / "whole"))  # creates and fills a table
-    root = tmp_path / "parts"
-    table = MergeTable(spark, str(root), "review_id", edits.EDITED_REVIEWS)
-    base = edits.load_reviews(spark, odd_dir).select("review_id", "rating", "review")
-    table.create(base.selectExpr("*", *[f"CAST(null AS {f.dataType.simpleString()}) AS {f.name}" for f in edits.EDITED_REVIEWS.fields[3:6]], "false AS deleted"), 4)
+    table = edited_reviews_table(spark, odd_dir, str(tmp_path / "parts"), buckets=4)
     for k, f in enumerate(files):
         (feed / f.name).write_bytes(f.read_bytes())
         (feed / f"again{k}.parquet").write_bytes(files[0].read_bytes())
         edits.merge_edit_stream(table, str(feed), str(tmp_path / "checkpoint"), max_files=1)
+    rows = edits.current_reviews(table).select("review_id", "rating", "review", "last_edit_at")
     want = sorted((tuple(map(norm, r)) for r in duck_rows(odd_dir, f"SELECT review_id, rating, review, last_edit_at FROM ({REVIEWS_APPLY_EDITS_SQL})")[1]), key=repr)
-    assert _rows(edits.current_reviews(table)) == want
+    assert _rows(rows) == want
     assert _rows(edits.streaming_edit_merge(spark, odd_dir, str(tmp_path / "whole"))) == want
 
 
@@ -86,3 +84,23 @@ def test_table_without_rows(spark, tmp_path):
     table.create(spark.range(0).selectExpr("id AS k"), 4)
     table.merge(spark.range(0).selectExpr("id AS k"), lambda rows, changes: rows, 1)
     assert table.exists() and table.read().count() == 0
+
+
+def test_daily_counts(spark, odd_dir, tmp_path):
+    files = _parts(f"{odd_dir}/product_reviews.parquet", tmp_path / "staged", 3)
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    table = MergeTable(spark, str(tmp_path / "counts"), ["product_id", "day_start"], feeds.DAILY_COUNTS)
+    table.create(spark.createDataFrame([], feeds.DAILY_COUNTS), 4)
+    for f in files:
+        (feed / f.name).write_bytes(f.read_bytes())
+        feeds.follow_daily_counts(table, str(feed), str(tmp_path / "checkpoint"), watermark="40000 days")
+    want = duck_rows(odd_dir, "SELECT product_id, date_trunc('day', review_time) AS day, count(DISTINCT review_id) FROM product_reviews GROUP BY ALL")[1]
+    got = table.read().select("product_id", "day_start", "count")
+    assert _rows(got) == sorted((tuple(map(norm, r)) for r in want), key=repr)
+
+
+def test_daily_counts_query(spark, tiny_dir, tmp_path):
+    got = feeds.streaming_windowed_review_counts(spark, tiny_dir, str(tmp_path))
+    reviews = spark.read.parquet(f"{tiny_dir}/product_reviews.parquet").select("review_id").distinct().count()
+    assert got.agg(F.sum("count")).first()[0] == reviews

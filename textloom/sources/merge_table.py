@@ -22,13 +22,14 @@ _BUCKET = "_bucket"
 
 
 class MergeTable:
-    """The table in folder ``root``, with one row per ``key``.
+    """The table in folder ``root``, with one row per ``key`` (columns).
 
     The number of buckets is set when the table is created: choose it so that
     one bucket fits a task."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: StructType):
-        self.spark, self.root, self.key, self.schema = spark, root, key, schema
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: StructType):
+        self.spark, self.root, self.schema = spark, root, schema
+        self.key = [key] if isinstance(key, str) else key
 
     def _version(self) -> tuple[int, int, dict[int, str]] | None:
         """Id, number of buckets, and folder of each that has rows."""
@@ -42,7 +43,7 @@ class MergeTable:
         return self._version() is not None
 
     def _bucket(self, buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets)).cast("int")
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -68,11 +69,13 @@ class MergeTable:
             raise FileNotFoundError(f"no table in {self.root}")
         return self._read(list(found[2].values()))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int) -> None:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], version: int | None = None) -> None:
         """Replace the rows in all buckets that ``changes`` touch by
         ``combine(rows, changes)``.  Versions count from 1; one that the table
-        already has is skipped, so a merge can be repeated."""
+        already has is skipped, so a merge can be repeated.  By default the next
+        one is taken."""
         last, buckets, folders = self._version()
+        version = last + 1 if version is None else version
         if version <= last:
             return
         changes = changes.persist(StorageLevel.MEMORY_AND_DISK)

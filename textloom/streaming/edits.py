@@ -3,51 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from textloom.plans.ingest import normalized_edits
-from textloom.plans.reviews import load_reviews
+from textloom.plans.edited_reviews import apply_changes, current_reviews, edited_reviews_table, last_changes
 from textloom.sources.merge_table import MergeTable
 from textloom.sources.tables import REVIEW_EDITS
 from textloom.streaming.feeds import stream_root, table_glob
 
 
-def _change(kind: str) -> StructType:
-    return StructType().add("changed_at", "timestamp").add("edit_id", "long").add("value", kind)
-
-
-# A review as delivered, the last change of each field, and whether any edit deleted it.
-EDITED_REVIEWS = (StructType().add("review_id", "long").add("rating", "double").add("review", "string")
-                  .add("rating_change", _change("double")).add("review_change", _change("string"))
-                  .add("last_edit_at", "timestamp").add("deleted", "boolean"))
-
-
-def last_changes(edits: DataFrame) -> DataFrame:
-    """What all ``edits`` of a review come to, in the table's columns."""
-    def last(field: str):
-        return F.max(F.when((F.col("op") == "update") & F.col(field).isNotNull(), F.struct("changed_at", "edit_id", F.col(field).alias("value"))))
-
-    return normalized_edits(edits).groupBy("review_id").agg(
-        last("rating").alias("rating_change"), last("review").alias("review_change"),
-        F.max(F.when(F.col("op") == "update", F.col("changed_at"))).alias("last_edit_at"), F.max(F.col("op") == "delete").alias("deleted"))
-
-
-def apply_changes(reviews: DataFrame, changes: DataFrame) -> DataFrame:
-    """The later change of each field stays, so neither the order of merges
-    nor repeats matter.  Changes of unknown reviews are ignored.  A deleted
-    review keeps its row, as a later edit must not revive it."""
-    later = {c: F.greatest(reviews[c], changes[c]) for c in ("rating_change", "review_change", "last_edit_at", "deleted")}
-    both = reviews.join(changes, reviews["review_id"] == changes["review_id"], "left")
-    return both.select(reviews["review_id"], reviews["rating"], reviews["review"], *[value.alias(c) for c, value in later.items()])
-
-
-def current_reviews(table: MergeTable) -> DataFrame:
-    """(review_id, rating, review, last_edit_at) of reviews not deleted."""
-    return table.read().where("NOT deleted").select(
-        "review_id", F.coalesce("rating_change.value", "rating").alias("rating"), F.coalesce("review_change.value", "review").alias("review"), "last_edit_at")
-
-
 def merge_edit_stream(table: MergeTable, source: str, checkpoint: str, max_files: int | None = None) -> None:
     """Merge all edits that ``source`` holds and the checkpoint hasn't seen."""
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -59,12 +21,9 @@ def merge_edit_stream(table: MergeTable, source: str, checkpoint: str, max_files
     query.start().awaitTermination()
 
 
-def streaming_edit_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16) -> DataFrame:
+def streaming_edit_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The review table with all edits so far, whatever order they come in."""
     root = stream_root(spark, out_dir, "edit_merge", data_dir)
-    table = MergeTable(spark, f"{root}/reviews", "review_id", EDITED_REVIEWS)
-    if not table.exists():
-        unedited = {f.name: F.lit(None).cast(f.dataType) for f in EDITED_REVIEWS.fields[3:6]}
-        table.create(load_reviews(spark, data_dir).select("review_id", "rating", "review").withColumns(unedited | {"deleted": F.lit(False)}), buckets)
+    table = edited_reviews_table(spark, data_dir, f"{root}/reviews")
     merge_edit_stream(table, table_glob(data_dir, "review_edits"), f"{root}/_checkpoint")
-    return current_reviews(table)
+    return current_reviews(table).select("review_id", "rating", "review", "last_edit_at")
