@@ -53,6 +53,11 @@ def _digits(x: Column) -> Column:
     return F.regexp_replace(x, "[^0-9]", "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """(start, end, value, before) of all matches, left to right, in code
     points; ``before`` is the text since the match before, at most
@@ -62,14 +67,29 @@ def find_spans(text: Column, pattern: str) -> Column:
     pairs = F.arrays_zip(pieces.alias("piece"), found.alias("value"))
     none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
 
+    def length(s: Column, x: Column) -> Column:
+        return s + F.char_length(x["piece"]) + F.char_length(x["value"])
+
     def add(s: Column, x: Column) -> Column:
         start = s["at"] + F.char_length(x["piece"])
         end = start + F.char_length(x["value"])
         one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"), F.right(x["piece"], F.lit(CONTEXT_CHARS)).alias("before"))
         return F.struct(end.alias("at"), F.concat(s["spans"], F.array(one)).alias("spans"))
 
-    walked = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), F.struct(F.lit(0).alias("at"), none.alias("spans")), add)
-    return F.when(F.size(found) > 0, walked["spans"]).otherwise(none)
+    def walk(matches: Column) -> Column:
+        # Appending copies an array, so matches are walked in about as many
+        # blocks as a block has matches.
+        width = F.ceil(F.sqrt(F.size(matches))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(matches), width), lambda k: F.slice(matches, k, width))
+
+        def place(blocks: Column) -> Column:
+            starts = F.aggregate(blocks, F.array(F.lit(0)), lambda s, b: F.concat(s, F.array(F.aggregate(b, F.element_at(s, -1), length))))
+            return F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)), lambda b, at: F.aggregate(
+                b, F.struct(at.alias("at"), none.alias("spans")), add, lambda s: s["spans"])))
+
+        return F.when(F.size(matches) > 0, _once(blocks, place)).otherwise(none)
+
+    return _once(F.filter(pairs, lambda p: p["value"].isNotNull()), walk)
 
 
 def exact_spans(text: Column) -> dict[str, Column]:
