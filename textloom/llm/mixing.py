@@ -24,7 +24,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textloom.llm.tables import count_words, keep_columns, read_corpus, stored
+from textloom.llm.tables import count_words, keep_columns, maps_as_entries, read_corpus, stored
 
 BUCKET_DOCS = 1000
 
@@ -101,6 +101,7 @@ def mix_sources(
     queue up by their content, so that reruns agree.  Columns of ``docs`` that
     clash with an added name are replaced.
     """
+    docs, restore = maps_as_entries(docs)
     added = ["size", "source_size", "target", "taken", "positions"]
     size = count_words(F.col("text")) if size is None else size
     buckets = max(1, math.ceil(docs.count() / BUCKET_DOCS))
@@ -123,7 +124,7 @@ def mix_sources(
     offsets = F.transform(F.sequence(F.lit(0), F.lit(max_passes - 1)), lambda k: first + k * F.col("source_size"))
     due = F.filter(offsets, lambda d: (F.col("size") > 0) & (d + 1 <= F.col("target")))
     taken = F.aggregate("_due", F.lit(0).cast("long"), lambda s, d: s + F.least(F.col("size"), F.floor(F.col("target") - d)))
-    return (
+    return restore(
         placed.select("_row", "size", "source_size", "target", "schedule", due.alias("_due"))
         .withColumn("taken", taken)
         .select("_row.*", "size", "source_size", "target", "taken",

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from textloom.llm.tables import keep_columns, read_corpus
+from textloom.llm.tables import keep_columns, maps_as_entries, read_corpus
 
 
 def shuffle_into_shards(
@@ -29,6 +29,7 @@ def shuffle_into_shards(
     of all rows.  Nulls and repeated rows are rows like others; exact repeats
     fall into one bucket.  Columns called shard or slot are replaced.
     """
+    rows, restore = maps_as_entries(rows)
     columns = keep_columns(rows, ["shard", "slot"])
     size = F.lit(100) if size is None else size
     packed = rows.select(F.struct(*columns).alias("row"), size.cast("long").alias("bytes"))
@@ -45,7 +46,7 @@ def shuffle_into_shards(
     )
     shuffled = gathered.select("bucket", F.posexplode(F.shuffle("rows", F.lit(seed))).alias("at", "row"))
     numbered = shuffled.join(offsets, "bucket").select("row", (F.col("first") + F.col("at")).alias("i"))
-    return numbered.select("row.*", F.pmod("i", F.lit(shards)).cast("int").alias("shard"), F.floor(F.col("i") / shards).cast("long").alias("slot"))
+    return restore(numbered.select("row.*", F.pmod("i", F.lit(shards)).cast("int").alias("shard"), F.floor(F.col("i") / shards).cast("long").alias("slot")))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

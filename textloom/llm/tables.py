@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
 
 from textloom.session import shared_dir
 from textloom.sources.tables import table_path
@@ -28,6 +30,18 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def maps_as_entries(df: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with map columns as arrays of entries, which can be hashed and
+    sorted, and a function that turns them back in a result."""
+    maps = [f.name for f in df.schema if isinstance(f.dataType, MapType)]
+
+    def restore(result: DataFrame) -> DataFrame:
+        entries = [c for c in maps if c in result.columns and isinstance(result.schema[c].dataType, ArrayType)]
+        return result.withColumns({c: F.map_from_entries(c) for c in entries}) if entries else result
+
+    return (df.withColumns({c: F.map_entries(c) for c in maps}) if maps else df), restore
+
+
 def count_words(text: Column) -> Column:
     """Number of words as a long; a null text has none."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
