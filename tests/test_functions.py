@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from textloom.functions.labels import is_positive, popularity
 from textloom.functions.stopwords import ENGLISH_STOP_WORDS
-from textloom.functions.text import POST_PUNCTUATION, clean_text, ngrams, remove_stop_words, tokenize
+from textloom.functions.text import POST_PUNCTUATION, clean_text, explode_counts, ngrams, remove_stop_words, tokenize
 from textloom.operators.ranking import with_group_row_number, with_row_number
 
 TEXTS = ["A  b", " a", "a b  ", "", " ", "a\tb\nc", "a\r\nb", "a\xa0b", "Great battery life, great battery life!",
@@ -66,3 +66,11 @@ def test_phrase_plan_has_no_python_and_no_cartesian(spark, odd_dir):
     plan = positive_review_phrases(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_elements_are_counted_inside_their_row(spark):
+    rows = [(1, ["b", "a", "b", "", "", "b"]), (1, ["b"]), (2, []), (3, None), (4, [None, "c", None])]
+    counted = explode_counts(spark.createDataFrame(rows, "id long, items array<string>"), "items", "item", "n", keep=["id"])
+    assert sorted(counted.collect()) == [(1, "", 2), (1, "a", 1), (1, "b", 1), (1, "b", 3), (4, "c", 1)]
+    # No table of the elements of many rows is built.
+    assert "Aggregate" not in counted._jdf.queryExecution().executedPlan().toString()

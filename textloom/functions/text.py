@@ -112,6 +112,21 @@ def with_phrase_features(
     return out
 
 
+def explode_counts(df, array_col: str, out: str, count: str, keep=()):
+    """One row per distinct element of each row's array, with how often it
+    occurs there and the ``keep`` columns.
+
+    Elements are counted inside their row: grouping them instead would hold the
+    distinct elements of all rows of a task in memory."""
+    ordered = df.select(*keep, F.sort_array(array_col).alias("_sorted"))
+    item = lambda i: F.get("_sorted", i)
+    starts = F.filter(F.sequence(F.lit(0), F.size("_sorted") - 1), lambda i: (i == 0) | ~item(i).eqNullSafe(item(i - 1)))
+    firsts = ordered.select(*keep, "_sorted", F.when(F.size("_sorted") > 0, starts).alias("_starts"))
+    runs = F.transform("_starts", lambda i, k: F.struct(item(i).alias(out), (F.coalesce(F.get("_starts", k + 1), F.size("_sorted")) - i).cast("long").alias(count)))
+    counted = explode_array(firsts.select(*keep, runs.alias("_runs")), "_runs", "_run", keep=keep)
+    return counted.select(*keep, f"_run.{out}", f"_run.{count}").where(F.col(out).isNotNull())
+
+
 def explode_array(df, array_col: str, out: str, keep=(), position: str | None = None):
     """One row per array element, with the ``keep`` columns.
 

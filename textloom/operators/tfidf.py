@@ -10,18 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textloom.functions.text import explode_array
+from textloom.functions.text import explode_counts
 
 
 def term_frequencies(docs: DataFrame, ids, terms: str, keep=()) -> DataFrame:
     """(ids..., keep..., term, tf): occurrences of each term in each document.
-
-    When ``docs`` is already partitioned by its id (as after de-duplication)
-    this aggregation needs no shuffle.
-    """
+    ``docs`` has one row per document."""
     ids = [ids] if isinstance(ids, str) else list(ids)
-    occ = explode_array(docs, terms, "term", keep=[*ids, *keep])
-    return occ.groupBy(*ids, *keep, "term").agg(F.count(F.lit(1)).alias("tf"))
+    return explode_counts(docs, terms, "term", "tf", keep=[*ids, *keep])
 
 
 def fit_idf(docs: DataFrame, tf: DataFrame, by=()) -> DataFrame:
