@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 from textloom.plans import slogans
@@ -22,3 +23,15 @@ def test_variants_cover_whole_clusters(spark, tiny_dir):
     handles = {r.handle for r in slogans.campaign_handles(slogans.read_table(spark, tiny_dir, "accounts")).collect()}
     clusters = {r.cluster_id: r.cluster_size for r in post_similarity_clusters(spark, tiny_dir).collect() if r.handle in handles}
     assert found and sizes == clusters
+
+
+def test_long_posts_are_weighted_without_a_stored_row_per_word(spark):
+    # Made-up posts of 100 words each, no two of them similar.
+    pick = random.Random(4)
+    rows = [(i, f"h{i % 3}", " ".join(f"word{k}" for k in pick.sample(range(2000), 100)), None) for i in range(2000)]
+    posts = spark.createDataFrame(rows, "post_id long, handle string, text string, time string")
+    files = lambda: spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    size = lambda: sum(found.apply(k).length() for found in [files()] for k in range(found.size()))
+    before = size()
+    assert slogans.slogan_variants(posts).count() == 0
+    assert size() - before < 6_000_000

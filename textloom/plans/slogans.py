@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from textloom.plans.posts import campaign_handles, load_posts
-from textloom.plans.similar import post_tfidf, similarity_clusters
+from textloom.plans.similar import post_vectors, similarity_clusters
 from textloom.sources.tables import read_table
 
 
@@ -15,7 +15,7 @@ def slogan_variants(posts: DataFrame) -> DataFrame:
     handle, also if linked through others only.  ``posts`` has one row per
     post_id.  Times compare as text; a slogan's own span covers all variants.
     """
-    slogans = similarity_clusters(post_tfidf(posts).select("post_id", "handle", "term", "weight"), "post_id", "handle")
+    slogans = similarity_clusters(post_vectors(posts), "post_id", "handle")
     variants = posts.select("post_id", "text", "time").join(slogans.select("post_id", "handle", "cluster_id"), "post_id").groupBy(
         "handle", "cluster_id", F.col("text").alias("variant")).agg(
         F.count(F.lit(1)).alias("n_posts"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
